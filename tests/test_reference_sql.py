@@ -52,3 +52,30 @@ def test_job_matches_reference_sql(spark, request, job, sql, key, scale):
 
     tables_dir = request.getfixturevalue(scale) if scale != "odd" else os.path.join(data_root(), "odd")
     assert_same(job(spark, tables_dir), duck(tables_dir), sql, key)
+
+
+from staysense.plans import prediction_reports as pr
+
+PREDICTION_CASES = [
+    (pr.accuracy, pr.ACCURACY_SQL, ["model_version"]),
+    (pr.class_precision, pr.CLASS_PRECISION_SQL, ["model_version", "class_label"]),
+    (pr.class_recall, pr.CLASS_RECALL_SQL, ["model_version", "class_label"]),
+    (pr.class_f1, pr.CLASS_F1_SQL, ["model_version", "class_label"]),
+    (pr.confusion_matrix, pr.CONFUSION_MATRIX_SQL, ["model_version", "actual", "predicted"]),
+    (pr.confusion_matrix_wide, pr.CONFUSION_MATRIX_WIDE_SQL, ["model_version", "actual"]),
+    (pr.metric_intervals, pr.METRIC_INTERVALS_SQL, ["model_version", "class_label", "metric"]),
+    (pr.classification_report, pr.CLASSIFICATION_REPORT_SQL, ["model_version", "metric", "class_label"]),
+    (pr.prediction_monitoring, pr.PREDICTION_MONITORING_SQL, ["model_version", "month"]),
+    (pr.score_delivery_audit, pr.SCORE_DELIVERY_AUDIT_SQL, ["model_version"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", PREDICTION_CASES, ids=[c[0].__name__ for c in PREDICTION_CASES])
+@pytest.mark.parametrize("scale", ["sf_mid", "odd"])
+def test_prediction_job_matches_reference_sql(spark, request, job, sql, key, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    tables_dir = request.getfixturevalue(scale) if scale != "odd" else os.path.join(data_root(), "odd")
+    assert_same(job(spark, tables_dir), duck(tables_dir), sql, key)
