@@ -1,0 +1,21 @@
+"""Reference SQL (DuckDB) for the extract header check."""
+
+HEADER_COLUMNS_SQL = (
+    "['id', 'dementia', 'constipation', 'deafness', 'visual_impairment', 'barthel', 'pfeiffer', "
+    "'barthel_delta', 'pfeiffer_delta', 'hemoglobin', 'creatinine', 'albumin', 'dx_primary', 'dx_secondary', "
+    "'proc_primary', 'proc_secondary', 'external_causes', 'readmission', 'stay_days']"
+)
+
+EXTRACT_HEADER_CHECK_SQL = f"""
+WITH h AS (
+  SELECT file_name, regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', '') AS header
+  FROM extract_lines WHERE line_no = 1
+), r AS (
+  SELECT file_name, regexp_replace(line, '\\r$', '') AS text FROM extract_lines
+  WHERE line_no <> 1 AND regexp_replace(line, '\\r$', '') <> ''
+), files AS (SELECT DISTINCT file_name FROM extract_lines)
+SELECT f.file_name, h.header, coalesce(string_split(h.header, ';') = {HEADER_COLUMNS_SQL}, false) AS ok,
+       CAST(count(r.text) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE r.text = h.header) AS BIGINT) AS repeated_headers
+FROM files f LEFT JOIN h USING (file_name) LEFT JOIN r USING (file_name)
+GROUP BY f.file_name, h.header"""

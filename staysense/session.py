@@ -36,30 +36,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    When it is unset (a local run), a fresh folder under the system temp directory
-    is made and registered with the context.
+    When it is unset in a local-mode session, a fresh folder under the system temp
+    directory is made and registered with the context.
     """
-    current = shared_dir(spark, required=False)
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="staysense-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    return shared_dir(spark)
+    return shared_dir(spark, required=True)
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or ``setCheckpointDir``)."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or ``setCheckpointDir``).
+
+    A local-mode session without one gets a private folder; a cluster session
+    without one is an error, since a machine-local folder is not shared.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = sc.getConf().get("spark.checkpoint.dir", None)
         if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir()
     if not path and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or checkpoint "
-            "need a folder that every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables or checkpoint "
+                "need a folder that every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="staysense-ckpt-"))
+        path = sc.getCheckpointDir()
     return path
 
 
