@@ -22,8 +22,13 @@ from staysense.schema import INDICATORS, KEY, TARGET, VERSION
 
 
 def distinct_rows(stays: DataFrame) -> DataFrame:
-    """Stay rows with exact repeats counted once."""
-    return stays.dropDuplicates([KEY, VERSION])
+    """Stay rows with exact repeats counted once.
+
+    Rows equal in ``(id, extracted_at)`` are copies, so a plain ``distinct`` over the
+    selected columns gives one row per version; it runs as a hash aggregate on the
+    row values (NaN and nulls group together) with map-side combine.
+    """
+    return stays.distinct()
 
 
 def latest_per_key(
@@ -32,10 +37,13 @@ def latest_per_key(
     """Per ``key``, the row with the largest ``order_col`` (ties must be identical rows).
 
     ``columns`` limits the carried columns so that the scan reads only what is needed.
+    One ``max_by`` per column keeps numeric buffers fixed-width, so a cohort of numeric
+    columns aggregates by hash; rows tied on ``order_col`` are copies, so every column
+    comes from the same version.
     """
-    payload = list(dict.fromkeys([order_col] + [c for c in (columns or df.columns) if c != key]))
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*payload), F.col(order_col)).alias("_latest"))
-    return picked.select(key, *[F.col("_latest")[c].alias(c) for c in payload])
+    payload = [c for c in dict.fromkeys(columns or df.columns) if c not in (key, order_col)]
+    aggs = [F.max(order_col).alias(order_col)] + [F.max_by(c, order_col).alias(c) for c in payload]
+    return df.groupBy(key).agg(*aggs)
 
 
 def current_versions(stays: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
