@@ -114,7 +114,8 @@ def collect_vocabularies(vocab: DataFrame, vocab_size: int | None = VOCAB_SIZE)
     """
     if vocab_size is not None:
         vocab = vocab.where(F.col("slot") < vocab_size)
-    rows = vocab.select("list_name", "slot", "token").dropDuplicates(["list_name", "slot"]).collect()
+    bounded = vocab.select("list_name", "slot", "token").dropDuplicates(["list_name", "slot"])
+    rows = bounded.limit(MAX_MODEL_WIDTH + 1).collect()
     if len(rows) > MAX_MODEL_WIDTH:
         raise ValueError(f"vocabulary of {len(rows)} tokens exceeds {MAX_MODEL_WIDTH}")
     out: dict[str, list[tuple[int, str]]] = {c: [] for c in LIST_COLUMNS}

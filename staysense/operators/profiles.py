@@ -21,7 +21,6 @@ from staysense.schema import (
     CLASS_LABELS,
     EXTRACT_COLUMNS,
     KEY,
-    LIST_COLUMNS,
     TARGET,
 )
 

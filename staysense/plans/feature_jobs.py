@@ -16,7 +16,7 @@ from staysense.functions.hashing import is_test
 from staysense.operators import features, profiles, versions
 from staysense.plans import sqlparts as _q
 from staysense.schema import CLASS_LABELS, KEY, LIST_COLUMNS, STAY_COLUMNS, TARGET
-from staysense.session import run_output_dir
+from staysense.session import run_output_dir, shared_dir
 from staysense.sources import tables
 
 SAVED_MODEL_VERSION = "lsvc-v8"
@@ -27,8 +27,14 @@ def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fitted(spark: SparkSession, tables_dir: str):
-    """(inputs, pipeline, layout, vocabulary table) fitted on the cohort."""
-    return features.fit_cohort_features(_cohort(spark, tables_dir))
+    """(inputs, pipeline, layout, vocabulary table) fitted on the cohort.
+
+    The cohort is checkpointed to the shared folder first: fitting the vocabularies,
+    fitting the encoder and encoding each read it, and the checkpoint replaces two
+    recomputations of the per-stay aggregation with reads of the stored cohort.
+    """
+    shared_dir(spark)
+    return features.fit_cohort_features(_cohort(spark, tables_dir).checkpoint(eager=True))
 
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ declared schema and returns a DataFrame. Inputs are the distinct rows of the tab
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staysense.functions.buckets import class_name, stay_class
 from staysense.operators import prepare, versions
