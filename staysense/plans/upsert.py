@@ -62,7 +62,9 @@ class CuratedTable:
         """Merge one batch; returns False when the batch was merged before (a no-op)."""
         if batch_name in self.merged:
             return False
-        rows = versions.distinct_rows(batch.select(*STAY_COLUMNS)).withColumns(
+        # Copies inside a batch collapse when the table is read, so the merge itself
+        # is a single map-only write of the batch.
+        rows = batch.select(*STAY_COLUMNS).withColumns(
             {"merge_seq": F.lit(self.next_seq).cast("long"), "batch_name": F.lit(batch_name)}
         )
         path = os.path.join(batches_dir(self.table_dir), f"seq={self.next_seq:08d}")
@@ -72,10 +74,38 @@ class CuratedTable:
         return True
 
     def current(self) -> DataFrame:
-        """The current version of every stay merged so far."""
+        """The current version of every stay merged so far.
+
+        Reads the latest compacted snapshot, if any, plus the batches merged after it.
+        """
         log = self.spark.read.schema(BATCH_SCHEMA).parquet(batches_dir(self.table_dir))
+        snapshot_seq, snapshot_path = self._latest_snapshot()
+        if snapshot_path is not None:
+            later = log.where(F.col("merge_seq") > snapshot_seq).select(*STAY_COLUMNS)
+            log = self.spark.read.schema(STAY_RECORDS_SCHEMA).parquet(snapshot_path).unionByName(later)
         return versions.current_versions(log.select(*STAY_COLUMNS), STAY_COLUMNS).select(*STAY_COLUMNS)
 
+    def compact(self) -> str:
+        """Store the resolved table as a snapshot, so reads skip the batches before it."""
+        upto = self.next_seq - 1
+        path = os.path.join(self.table_dir, "snapshots", f"upto={upto:08d}")
+        self.current().write.mode("errorifexists").parquet(path)
+        return path
+
+    def _latest_snapshot(self):
+        root = os.path.join(self.table_dir, "snapshots")
+        if not _exists(self.spark, root):
+            return 0, None
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(root)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append((int(name[len("upto="):]), status.getPath().toString()))
+        return max(done) if done else (0, None)
+
     def last_merged_at(self):
         row = merged_batches(self.spark, self.table_dir).agg(F.max("last_extracted_at")).first()
         return row[0]

@@ -36,3 +36,20 @@ def test_full_upsert_matches_sql(spark, scratch):
     tables_dir = os.path.join(data_root(), "sf0.001")
     got = upsert.stay_upsert(spark, tables_dir, os.path.join(scratch, "t"))
     assert_same(got, duck(tables_dir), upsert.STAY_UPSERT_SQL, ["id"])
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    tables_dir = os.path.join(data_root(), "odd")
+    stays = tables.stay_records(spark, tables_dir)
+    files = upsert.extract_batches(stays)[:30]
+    plain = upsert.CuratedTable(spark, os.path.join(scratch, "plain"))
+    compacted = upsert.CuratedTable(spark, os.path.join(scratch, "compacted"))
+    for i, name in enumerate(files):
+        batch = stays.where(F.col("extract_file") == name)
+        plain.merge(batch, name)
+        compacted.merge(batch, name)
+        if i in (9, 19):
+            compacted.compact()
+    a = {r.id: str(tuple(r)) for r in plain.current().collect()}
+    b = {r.id: str(tuple(r)) for r in compacted.current().collect()}
+    assert a == b
