@@ -27,12 +27,12 @@ from staysense.llm.words import words_of
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
-EPOCHS = 6
+EPOCHS = 8
 BATCH = 32
 RATE = 1.0
-SAMPLE_PER_CLASS = 1000
+SAMPLE_PER_CLASS = 1500
 #: Snippets taken from each clean document, and their words.
-SNIPPETS, SNIPPET_WORDS = 3, 8
+SNIPPETS, SNIPPET_WORDS = 4, 8
 #: Buckets met in a smaller share of the training texts are not trained.
 LEAST_SHARE = 0.005
 THRESHOLD = 0.3
