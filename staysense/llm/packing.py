@@ -126,8 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer: UnigramTokenizer, row_tokens: int
         )
         waiting = 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 for name, tokens in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
                     if len(tokens):
                         names.append(name)

@@ -27,7 +27,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Words whose pieces a task remembers.
 REMEMBERED_WORDS = 400_000
 #: Bytes of words that go through the trie together; a longer word goes alone.
-JOINT_BYTES = 1 << 20
+JOINT_BYTES = 1 << 17
 
 
 class DoubleArrayTrie:
@@ -185,7 +185,7 @@ def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer, keep: list[st
         return [id_lists(ids, [t is None for t in texts]), pa.array(restored, pa.bool_())]
 
     fields = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("restored", BooleanType())])
-    return with_findings(docs, keep, fields, find, rows_per_batch=200)
+    return with_findings(docs, keep, fields, find)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
