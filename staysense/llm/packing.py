@@ -9,7 +9,7 @@ A packed row holds its ids and positions as little-endian binary, ready for ``nu
 
 - ``ids``: ``row_tokens`` 16- or 32-bit ids, padded with ``PAD`` at the end
 - ``cu_seqlens``: cumulative lengths of the segments, from 0
-- ``positions``: 32-bit position of each token, starting again at 0 in each segment
+- ``positions``: 32-bit position of each token, starting again at 0 in each segment and in the padding
 - ``segments``: the document of each segment, and the segment's first token in that document
 """
 
@@ -98,7 +98,7 @@ def pack_documents(docs: DataFrame, tokenizer: UnigramTokenizer, row_tokens: int
             yield {
                 "ids": tokens.tobytes(),
                 "cu_seqlens": [0, *ends.tolist()],
-                "positions": np.concatenate([np.arange(len(p), dtype="<i4") for p in parts]).tobytes(),
+                "positions": np.concatenate([np.arange(n, dtype="<i4") for n in (*map(len, parts), row_tokens - ends[-1])]).tobytes(),
                 "segments": [{"doc_id": names[n], "start": at} for n, at in (pieces[p] for p in row)],
             }
 
@@ -148,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer: UnigramTokenizer, row_tokens: int
 
 def unpack(row) -> dict:
     """The token ids of each segment of a packed row, by ``(doc_id, first token)``."""
-    ids = np.frombuffer(row["ids"], "<u2" if len(row["ids"]) < len(row["positions"]) or not row["positions"] else "<i4")
+    ids = np.frombuffer(row["ids"], "<u2" if len(row["ids"]) < len(row["positions"]) else "<i4")
     ends = row["cu_seqlens"]
     return {(s["doc_id"], s["start"]): ids[a:b] for s, a, b in zip(row["segments"], ends, ends[1:])}
 
