@@ -1,44 +1,37 @@
 """Merging stay extracts into a curated table holding the current version of each stay.
 
-The curated table is a log of merged batches (one folder per batch, never rewritten)
-resolved by id: a stay's current row is its row with the latest ``extracted_at``.
-Merging is therefore idempotent and commutative: a replayed batch is recognised by
-name and skipped, an older or repeated row never wins, and the same batches in any
-order give the same table. Each batch folder records its name and its latest
-``extracted_at``, so the last merged extraction time is part of the table.
+The curated table is a log of merged batches resolved by id: a stay's current row is its row
+with the latest ``extracted_at``. Merging is therefore idempotent and commutative: a replayed
+batch is recognised by name and skipped, an older or repeated row never wins, and the same
+batches in any order give the same table.
+
+Each merge writes the batch to a folder of its own and then one manifest row that names it. A
+batch counts from its manifest row on, so a write that stopped halfway leaves nothing behind
+that a reader or the next merge could meet.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staysense.operators import versions
 from staysense.schema import STAY_COLUMNS, STAY_RECORDS_SCHEMA, VERSION
 from staysense.session import run_output_dir
 from staysense.sources import tables
 
-BATCH_SCHEMA = T.StructType(
-    STAY_RECORDS_SCHEMA.fields + [T.StructField("merge_seq", T.LongType()), T.StructField("batch_name", T.StringType())]
-)
-
-
-def batches_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "batches")
+MANIFEST_SCHEMA = "merge_seq long, batch_name string, rows long, last_extracted_at timestamp, folder string"
 
 
 def merged_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(merge_seq, batch_name, rows, last_extracted_at) of every merged batch."""
-    path = batches_dir(table_dir)
+    """One manifest row for every merged batch, empty batches included."""
+    path = os.path.join(table_dir, "manifest")
     if not _exists(spark, path):
-        return spark.createDataFrame([], "merge_seq long, batch_name string, rows long, last_extracted_at timestamp")
-    log = spark.read.schema(BATCH_SCHEMA).parquet(path)
-    return log.groupBy("merge_seq", "batch_name").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.max(VERSION).alias("last_extracted_at")
-    )
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -54,42 +47,61 @@ class CuratedTable:
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
         self.table_dir = table_dir
-        done = merged_batches(spark, table_dir).select("merge_seq", "batch_name").collect()
+        done = merged_batches(spark, table_dir).select("merge_seq", "batch_name", "folder").collect()
         self.merged = {r["batch_name"] for r in done}
-        self.next_seq = 1 + max((r["merge_seq"] for r in done), default=0)
+        self.folders = {r["merge_seq"]: r["folder"] for r in done}
 
     def merge(self, batch: DataFrame, batch_name: str) -> bool:
         """Merge one batch; returns False when the batch was merged before (a no-op)."""
         if batch_name in self.merged:
             return False
         # Copies inside a batch collapse when the table is read, so the merge itself
-        # is a single map-only write of the batch.
-        rows = batch.select(*STAY_COLUMNS).withColumns(
-            {"merge_seq": F.lit(self.next_seq).cast("long"), "batch_name": F.lit(batch_name)}
+        # is a map-only write of the batch.
+        seq = 1 + max(self.folders, default=0)
+        folder = f"{seq:08d}-{uuid.uuid4().hex[:8]}"
+        seen = Observation()
+        rows = batch.select(*STAY_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"), F.max(VERSION).alias("last"))
+        rows.write.parquet(self._batch(folder))
+        found = seen.get
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(seq).cast("long").alias("merge_seq"),
+            F.lit(batch_name).alias("batch_name"),
+            F.lit(found["rows"]).cast("long").alias("rows"),
+            F.lit(found["last"]).cast("timestamp").alias("last_extracted_at"),
+            F.lit(folder).alias("folder"),
         )
-        path = os.path.join(batches_dir(self.table_dir), f"seq={self.next_seq:08d}")
-        rows.write.mode("errorifexists").parquet(path)
+        entry.write.mode("append").parquet(os.path.join(self.table_dir, "manifest"))
         self.merged.add(batch_name)
-        self.next_seq += 1
+        self.folders[seq] = folder
         return True
 
+    def _batch(self, folder: str) -> str:
+        return os.path.join(self.table_dir, "batches", folder)
+
     def current(self) -> DataFrame:
         """The current version of every stay merged so far.
 
         Reads the latest compacted snapshot, if any, plus the batches merged after it.
         """
-        log = self.spark.read.schema(BATCH_SCHEMA).parquet(batches_dir(self.table_dir))
-        snapshot_seq, snapshot_path = self._latest_snapshot()
-        if snapshot_path is not None:
-            later = log.where(F.col("merge_seq") > snapshot_seq).select(*STAY_COLUMNS)
-            log = self.spark.read.schema(STAY_RECORDS_SCHEMA).parquet(snapshot_path).unionByName(later)
+        upto, snapshot = self._latest_snapshot()
+        paths = [self._batch(folder) for seq, folder in self.folders.items() if seq > upto]
+        paths += [snapshot] if snapshot else []
+        if not paths:
+            return self.spark.createDataFrame([], STAY_RECORDS_SCHEMA).select(*STAY_COLUMNS)
+        log = self.spark.read.schema(STAY_RECORDS_SCHEMA).parquet(*paths)
         return versions.current_versions(log.select(*STAY_COLUMNS), STAY_COLUMNS).select(*STAY_COLUMNS)
 
     def compact(self) -> str:
-        """Store the resolved table as a snapshot, so reads skip the batches before it."""
-        upto = self.next_seq - 1
-        path = os.path.join(self.table_dir, "snapshots", f"upto={upto:08d}")
-        self.current().write.mode("errorifexists").parquet(path)
+        """Store the resolved table as a snapshot, so reads skip the batches before it.
+
+        With nothing merged since the last snapshot, that one is returned.
+        """
+        upto = max(self.folders, default=0)
+        done, snapshot = self._latest_snapshot()
+        if snapshot and done == upto:
+            return snapshot
+        path = os.path.join(self.table_dir, "snapshots", f"upto={upto:08d}-{uuid.uuid4().hex[:8]}")
+        self.current().write.parquet(path)
         return path
 
     def _latest_snapshot(self):
@@ -103,7 +115,7 @@ class CuratedTable:
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
             if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append((int(name[len("upto="):]), status.getPath().toString()))
+                done.append((int(name[len("upto=") :].split("-")[0]), status.getPath().toString()))
         return max(done) if done else (0, None)
 
     def last_merged_at(self):
@@ -122,8 +134,12 @@ def stay_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = No
     table_dir = table_dir or run_output_dir(spark, "stay_upsert")
     stays = tables.stay_records(spark, tables_dir)
     table = CuratedTable(spark, table_dir)
+    # One pass deals the source out by extract file; each merge then reads its own folder only.
+    arrived = os.path.join(run_output_dir(spark, "stay_arrivals"), "by_file")
+    stays.write.partitionBy("extract_file").parquet(arrived)
+    by_file = spark.read.schema(STAY_RECORDS_SCHEMA).parquet(arrived)
     for name in extract_batches(stays):
-        table.merge(stays.where(F.col("extract_file") == name), name)
+        table.merge(by_file.where(F.col("extract_file") == name), name)
     return table.current()
 
 

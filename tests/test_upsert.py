@@ -53,3 +53,17 @@ def test_compaction_keeps_the_table(spark, scratch):
     a = {r.id: str(tuple(r)) for r in plain.current().collect()}
     b = {r.id: str(tuple(r)) for r in compacted.current().collect()}
     assert a == b
+
+
+def test_empty_batches_half_written_batches_and_repeated_compaction(spark, scratch):
+    stays = tables.stay_records(spark, os.path.join(data_root(), "sf0.001"))
+    where = os.path.join(scratch, "t")
+    table = upsert.CuratedTable(spark, where)
+    assert table.current().count() == 0 and table.merge(stays.limit(0), "empty")
+    stays.write.parquet(os.path.join(where, "batches", "00000002-stopped"))
+    reopened = upsert.CuratedTable(spark, where)
+    assert not reopened.merge(stays.limit(0), "empty") and reopened.current().count() == 0
+    assert reopened.merge(stays.where("id % 50 = 0"), "some")
+    assert reopened.compact().endswith(os.path.basename(reopened.compact()))
+    expected = stays.where("id % 50 = 0").select("id").distinct().count()
+    assert upsert.CuratedTable(spark, where).current().count() == expected
