@@ -14,6 +14,7 @@ share among all labels. Scoring runs where the documents are stored.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +79,19 @@ class ToxicityModel:
 Bag = tuple[np.ndarray, np.ndarray]
 
 
-def _bag(words: list[bytes], seen: dict[bytes, list[int]]) -> Bag:
+def _bag(words: list[bytes], seen: dict[bytes, np.ndarray]) -> Bag:
     """The subword buckets of a text and each one's share in the text's vector."""
-    lists = [seen.get(w) or seen.setdefault(w, subwords(w)) for w in words]
-    if not lists:
+    counts = Counter(words)
+    if not counts:
         return np.empty(0, np.int64), np.empty(0, np.float32)
+    for word in counts:
+        if word not in seen:
+            seen[word] = np.array(subwords(word), np.int32)
+    lists = [seen[word] for word in counts]
     sizes = np.array([len(x) for x in lists])
     buckets, place = np.unique(np.concatenate(lists), return_inverse=True)
-    shares = np.bincount(place, np.repeat(1 / (sizes * len(words)), sizes))
-    return buckets, shares.astype(np.float32)
+    each = np.array(list(counts.values())) / (sizes * len(words))
+    return buckets, np.bincount(place, np.repeat(each, sizes)).astype(np.float32)
 
 
 def _fit_vectors(bags: list[Bag], y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -149,7 +154,7 @@ def train(texts: list[bytes | None], labels: list[int], positive_share: float, s
     aside = np.zeros(len(y), bool)
     for label in (0, 1):
         aside[np.flatnonzero(y == label)[::5]] = True
-    seen: dict[bytes, list[int]] = {}
+    seen: dict[bytes, np.ndarray] = {}
     bags, known = [], []
     for text, label in ((texts[i], labels[i]) for i in np.flatnonzero(~aside)):
         words = words_of(text)
