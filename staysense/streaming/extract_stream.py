@@ -10,44 +10,24 @@ committed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staysense.sources import extracts
 from staysense.sources.tables import EXTRACT_LINES_SCHEMA
 from staysense.streaming.common import file_stream, to_file_sink
 
-VALID_COLUMNS = ["file_name", "line_no"] + [f.name for f in extracts.EXTRACT_SCHEMA.fields]
-
-
-def checked_records(lines: DataFrame) -> DataFrame:
-    checked = extracts.validated(lines)
-    return checked.select(
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
-        "file_name",
-        "line_no",
-        "line",
-        "reason",
-        *extracts.typed_columns(),
-    )
-
-
 def start_extract_ingest(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Start (or resume) the ingest stream over ``landing_dir``; runs until caught up."""
     lines = file_stream(spark, landing_dir, EXTRACT_LINES_SCHEMA, files_per_trigger)
-    return to_file_sink(checked_records(lines), sink_dir, checkpoint_dir, partition_by=("outcome",))
+    return to_file_sink(extracts.checked_records(lines), sink_dir, checkpoint_dir, partition_by=("outcome",))
 
 
 def ingested_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Typed valid records from the sink."""
-    return spark.read.parquet(sink_dir).where(F.col("outcome") == "valid").select(*VALID_COLUMNS)
+    return extracts.valid_rows(spark.read.parquet(sink_dir))
 
 
 def quarantined_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return (
-        spark.read.parquet(sink_dir)
-        .where(F.col("outcome") == "quarantine")
-        .select("file_name", "line_no", "line", "reason")
-    )
+    return extracts.quarantine_rows(spark.read.parquet(sink_dir))
