@@ -34,8 +34,6 @@ RATE = 1.0
 SAMPLE_PER_CLASS = 1500
 #: Snippets taken from each clean document, and their words.
 SNIPPETS, SNIPPET_WORDS = 4, 8
-#: Buckets met in a smaller share of the training texts are not trained.
-LEAST_SHARE = 0.005
 THRESHOLD = 0.3
 #: Words whose scores a task remembers.
 REMEMBERED_WORDS = 500_000
@@ -95,11 +93,14 @@ def _bag(words: list[bytes], seen: dict[bytes, np.ndarray]) -> Bag:
 
 
 def _fit_vectors(bags: list[Bag], y: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Fit subword vectors and softmax by mini-batch gradient steps; one weight for each bucket."""
-    common = np.bincount(np.concatenate([b for b, _ in bags]), minlength=BUCKETS) >= max(2, LEAST_SHARE * len(bags))
-    place = np.cumsum(common) - 1
-    bags = [(place[b[common[b]]], x[common[b]]) for b, x in bags]
-    vectors = rng.uniform(-0.1, 0.1, (int(common.sum()), DIMENSIONS)).astype(np.float32)
+    """Fit subword vectors and softmax by mini-batch gradient steps; one weight for each bucket.
+
+    Every bucket met is trained, and a step costs only the buckets of its batch. Others get weight zero.
+    """
+    met, place = np.unique(np.concatenate([b for b, _ in bags]), return_inverse=True)
+    ends = np.cumsum([len(b) for b, _ in bags])
+    bags = [(at, x) for at, (_, x) in zip(np.split(place, ends[:-1]), bags)]
+    vectors = rng.uniform(-0.1, 0.1, (len(met), DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.3, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     past = [np.full(len(vectors), 1e-12, np.float32), np.full_like(softmax, 1e-12), np.full_like(bias, 1e-12)]
@@ -107,23 +108,23 @@ def _fit_vectors(bags: list[Bag], y: np.ndarray, rng: np.random.Generator) -> np
         order, rate = rng.permutation(len(y)), np.float32(RATE * (1 - epoch / EPOCHS))
         for start in range(0, len(order), BATCH):
             rows = order[start : start + BATCH]
-            shares = np.zeros((len(rows), len(vectors)), np.float32)
-            for k, row in enumerate(rows):
-                shares[k, bags[row][0]] = bags[row][1]
-            text = shares @ vectors
+            touched, column = np.unique(np.concatenate([bags[row][0] for row in rows]), return_inverse=True)
+            shares = np.zeros((len(rows), len(touched)), np.float32)
+            shares[np.repeat(np.arange(len(rows)), [len(bags[row][0]) for row in rows]), column] = np.concatenate([bags[row][1] for row in rows])
+            text = shares @ vectors[touched]
             logits = text @ softmax + bias
             error = np.exp(logits - logits.max(axis=1, keepdims=True))
             error /= error.sum(axis=1, keepdims=True)
             error[np.arange(len(rows)), y[rows]] -= 1
             error /= len(rows)
             steps = shares.T @ (error @ softmax.T), text.T @ error, error.sum(axis=0)
-            past[0] += (steps[0] ** 2).mean(axis=1)
-            vectors -= rate * steps[0] / np.sqrt(past[0])[:, None]
+            past[0][touched] += (steps[0] ** 2).mean(axis=1)
+            vectors[touched] -= rate * steps[0] / np.sqrt(past[0][touched])[:, None]
             for value, step, before in ((softmax, steps[1], past[1]), (bias, steps[2], past[2])):
                 before += step**2
                 value -= rate / 3 * step / np.sqrt(before)
     weights = np.zeros(BUCKETS, np.float32)
-    weights[common] = vectors @ (softmax[:, 1] - softmax[:, 0])
+    weights[met] = vectors @ (softmax[:, 1] - softmax[:, 0])
     return weights
 
 
