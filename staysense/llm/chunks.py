@@ -1,10 +1,11 @@
-"""Removing passages that repeat across documents, by content-defined chunks.
+"""Removing passages that repeat across or inside documents, by content-defined chunks.
 
 A gear hash rolls over the bytes of each text, and a chunk ends where the hash has enough zero
 bits. The hash sees the last ``WINDOW`` bytes only, so text inserted before a passage moves the
 passage's chunks without changing them. Chunks with equal digests are copies of each other; one of
-the documents that hold a chunk keeps it. Runs of copies of at least ``LEAST_BYTES`` are cut out of
-the other documents, and so a single false match of the 64-bit digests removes nothing.
+the documents that hold a chunk keeps it, where it first stands. Runs of copies of at least
+``LEAST_BYTES`` are cut out everywhere else, and so a single false match of the 64-bit digests removes
+nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from staysense.llm.tables import corpus_table, stored, with_findings, without_bytes
 
@@ -26,7 +27,15 @@ SHORTEST, LONGEST = 16, 1024
 LEAST_BYTES = 100
 GEAR = np.random.default_rng(2024).integers(0, 1 << 32, 256, dtype=np.uint32)
 
-CHUNK = StructType([StructField("digest", LongType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
+#: ``again`` tells chunks that stand earlier in the same text too.
+CHUNK = StructType(
+    [
+        StructField("digest", LongType()),
+        StructField("start", IntegerType()),
+        StructField("end", IntegerType()),
+        StructField("again", BooleanType()),
+    ]
+)
 RUNS = "array<struct<start:int,end:int,copy:boolean>>"
 
 
@@ -56,15 +65,20 @@ def cut_points(text: bytes) -> list[int]:
 
 
 def _chunks(texts: list[bytes | None]) -> list[pa.Array]:
-    sizes, starts, ends, digests = [], [], [], []
+    sizes, starts, ends, digests, again = [], [], [], [], []
     for text in texts:
         cuts = cut_points(text) if text else []
         sizes.append(len(cuts))
         first = [0, *cuts[:-1]] if cuts else []
         starts += first
         ends += cuts
-        digests += [xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(first, cuts)]
-    fields = [np.array(digests, np.uint64).view(np.int64), np.array(starts, np.int32), np.array(ends, np.int32)]
+        met: set[int] = set()
+        for a, b in zip(first, cuts):
+            digest = xxhash.xxh3_64_intdigest(text[a:b])
+            digests.append(digest)
+            again.append(digest in met)
+            met.add(digest)
+    fields = [np.array(digests, np.uint64).view(np.int64), np.array(starts, np.int32), np.array(ends, np.int32), np.array(again, bool)]
     rows = pa.StructArray.from_arrays([pa.array(x) for x in fields], names=CHUNK.names)
     return [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), rows)]
 
@@ -83,19 +97,23 @@ def _joined(spans: Column) -> Column:
 
 
 def repeated_runs(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """``key`` and ``runs`` of the documents that share at least ``least_bytes`` in one piece.
+    """``key`` and ``runs`` of the documents with at least ``least_bytes`` in one piece that also stand elsewhere.
 
-    ``runs`` are byte ranges; ``copy`` tells those that another document keeps. The key is a hash of
+    ``runs`` are byte ranges; ``copy`` tells those that another document, or an earlier place in this one, keeps. The key is a hash of
     id and text, so that equal rows count as one document.
     """
     keyed = docs.select(document_key().alias("key"), "text")
     found = with_findings(keyed, ["key"], StructType([StructField("chunks", ArrayType(CHUNK))]), _chunks, rows_per_batch=200)
     chunks = stored(found.select("doc.key", F.inline("chunks")), "chunks")
     owners = stored(
-        chunks.groupBy("digest").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner < last").select("digest", "owner"),
+        chunks.groupBy("digest")
+        .agg(F.min("key").alias("owner"), F.max("key").alias("last"), F.max("again").alias("inside"))
+        .where("owner < last OR inside")
+        .select("digest", "owner"),
         "chunks",
     )
-    copies = chunks.join(owners, "digest").select("key", F.struct("start", "end", (F.col("key") != F.col("owner")).alias("copy")).alias("span"))
+    copy = (F.col("key") != F.col("owner")) | F.col("again")
+    copies = chunks.join(owners, "digest").select("key", F.struct("start", "end", copy.alias("copy")).alias("span"))
     runs = copies.groupBy("key").agg(F.collect_set("span").alias("spans")).select("key", _joined(F.col("spans")).alias("runs"))
     return runs.select("key", F.filter("runs", lambda r: r["end"] - r["start"] >= least_bytes).alias("runs")).where(F.size("runs") > 0)
 
