@@ -30,7 +30,14 @@ LEAST_VALUE = 12
 WINDOW = 20
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 #: Character classes, tried in order, with the entropy in bits that a window must reach.
-CLASSES = (("^[0-9]+$", 4.0), ("^([0-9a-f]+|[0-9A-F]+)$", 3.0), ("^[A-Za-z]+$", 4.1), ("", 3.75))
+#: Letters of one case reach 3.75 in three of four random strings of 32, and in few long plain words.
+CLASSES = (
+    ("^[0-9]+$", 4.0),
+    ("^([0-9a-f]+|[0-9A-F]+)$", 3.0),
+    ("^([a-z]+|[A-Z]+)$", 3.75),
+    ("^[A-Za-z]+$", 4.1),
+    ("", 3.75),
+)
 #: Strings that look random but are no secrets: identifiers in UUID form, placeholders, sequences.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
