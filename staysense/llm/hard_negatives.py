@@ -225,7 +225,8 @@ def best_in_ranges(anchors: DataFrame, pages: DataFrame, sample: Page, width: in
 
     blocks = stored(anchors.select("row", "vec_id", "label", "vector", "goals").repartition("row").mapInArrow(pack, BLOCK), "hard_negatives")
     lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))).alias("lane")
-    visits = blocks.select("*", lanes).join(pages.withColumnRenamed("labels", "page_labels"), "lane").sortWithinPartitions("block", "lane", F.desc("longest"))
+    # Merged, since blocks are far larger once they are copied to all lanes than Spark expects.
+    visits = blocks.select("*", lanes).join(pages.withColumnRenamed("labels", "page_labels").hint("merge"), "lane").sortWithinPartitions("block", "lane", F.desc("longest"))
     met = visits.select("block", "lane", "anchors", "goals", "longest", "ids", "page_labels", "vectors", "lists", "places")
     order = Window.partitionBy("anchor_row", "goal").orderBy(F.desc("score"), "vec_id", "row")
     return met.mapInArrow(search, FOUND).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
