@@ -67,3 +67,30 @@ def test_empty_batches_half_written_batches_and_repeated_compaction(spark, scrat
     assert reopened.compact().endswith(os.path.basename(reopened.compact()))
     expected = stays.where("id % 50 = 0").select("id").distinct().count()
     assert upsert.CuratedTable(spark, where).current().count() == expected
+
+
+def test_extract_files_with_odd_names_keep_their_stays(spark, scratch):
+    stays = tables.stay_records(spark, os.path.join(data_root(), "sf0.001")).where("id % 3 = 0").drop("extract_file")
+    names = F.array(*map(F.lit, ["", " ", "a/b", "a%2Fb", "x=1"]), F.lit(None))
+    named = stays.withColumn("extract_file", names[(F.col("id") % 6).cast("int")]).select(*tables.STAY_RECORDS_SCHEMA.fieldNames())
+    where = os.path.join(scratch, "tables")
+    named.write.parquet(tables.table_path(where, "stay_records"))
+    expected = sorted(str(tuple(r)) for r in upsert.versions.current_versions(named).select(*named.columns).collect())
+    for job in (upsert.stay_upsert, upsert.compacted_stays):
+        assert sorted(str(tuple(r)) for r in job(spark, where).collect()) == expected
+
+
+def test_backlog_equals_single_merges_and_survives_compaction(spark, scratch):
+    stays = tables.stay_records(spark, os.path.join(data_root(), "odd"))
+    files = upsert.extract_batches(stays)
+    table = upsert.CuratedTable(spark, os.path.join(scratch, "t"))
+    assert table.merge(stays.where(F.col("extract_file") == files[3]), files[3])
+    assert table.merge_backlog(stays, files[:9]) == 8
+    first = table.compact()
+    assert table.merge_backlog(stays, files) == len(files) - 9 and table.merge_backlog(stays, files) == 0
+    reopened = upsert.CuratedTable(spark, os.path.join(scratch, "t"))
+    assert reopened.merged == set(files) and not reopened.merge(stays, files[0])
+    assert reopened.compact() != first and reopened.merge(stays.limit(0), "empty")
+    got = spark.read.schema(tables.STAY_RECORDS_SCHEMA).parquet(reopened.compact())
+    assert_same(got, duck(os.path.join(data_root(), "odd")), upsert.STAY_UPSERT_SQL, ["id"])
+    assert reopened.last_merged_at() == stays.agg(F.max("extracted_at")).first()[0]
