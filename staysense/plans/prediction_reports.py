@@ -20,10 +20,10 @@ from staysense.session import run_output_dir
 from staysense.sources import tables
 
 
-def pairs_for(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pairs_for(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
     log = tables.prediction_log(spark, tables_dir)
     cohort = versions.cohort(tables.stay_records(spark, tables_dir), [KEY, TARGET])
-    return metrics.scored_pairs(log, cohort)
+    return metrics.scored_pairs(log, cohort, extra)
 
 
 def counts_for(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +88,11 @@ def prediction_monitoring(spark: SparkSession, tables_dir: str, out_dir: str | N
     return back.select("model_version", "month", "n", "correct", "accuracy")
 
 
+def margin_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model version, how accurate its logged predictions are by how clearly the winning class led."""
+    return metrics.margin_reliability(pairs_for(spark, tables_dir, ["margins"]))
+
+
 def score_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model version: repeated deliveries, failed scores, orphans and re-scored stays."""
     log = tables.prediction_log(spark, tables_dir)
@@ -214,6 +219,23 @@ SELECT model_version, {q.utc_month_sql('scored_at')} AS month, CAST(count(*) AS
        count(*) FILTER (WHERE predicted = actual) / count(*) AS accuracy
 FROM pairs GROUP BY ALL"""
 
+MARGIN_RELIABILITY_SQL = q.COHORT_CTE_SQL + f"""
+, latest AS (
+  SELECT * FROM prediction_log WHERE predicted_class IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY model_version, stay_id ORDER BY scored_at DESC, score_id DESC) = 1
+), leads AS (
+  SELECT l.model_version, l.predicted_class = {q.CLASS_SQL} AS correct, list_reverse_sort(l.margins) AS m
+  FROM latest l JOIN cohort c ON c.id = l.stay_id
+  WHERE len(l.margins) = 4 AND len(list_filter(l.margins, lambda x: isfinite(x))) = 4
+), bands AS (
+  SELECT model_version, CAST(floor((m[1] - m[2]) / 0.25) AS INTEGER) AS band, count(*) AS n, count(*) FILTER (WHERE correct) AS correct
+  FROM leads GROUP BY ALL
+)
+SELECT a.model_version, a.band, a.n, a.correct, a.correct / a.n AS accuracy,
+       sum(b.n) FILTER (WHERE b.band >= a.band) / sum(b.n) AS kept_share,
+       sum(b.correct) FILTER (WHERE b.band >= a.band) / sum(b.n) FILTER (WHERE b.band >= a.band) AS kept_accuracy
+FROM bands a JOIN bands b USING (model_version) GROUP BY ALL"""
+
 SCORE_DELIVERY_AUDIT_SQL = """
 WITH ev AS (
   SELECT model_version, score_id, count(*) AS rows, any_value(stay_id) AS stay_id,

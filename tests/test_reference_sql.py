@@ -3,6 +3,7 @@
 import pytest
 
 from staysense.plans import cohort_reports as cr
+from staysense.plans import diagnosis_pairs as dp
 from staysense.plans import stay_tables as st
 from tests.frames import assert_same, duck
 
@@ -39,6 +40,7 @@ CASES = [
     (cr.label_indexing, cr.LABEL_INDEXING_SQL, ["label"]),
     (cr.majority_baseline, cr.MAJORITY_BASELINE_SQL, None),
     (cr.dx_lookup_baseline, cr.DX_LOOKUP_BASELINE_SQL, None),
+    (dp.frequent_dx_pairs, dp.FREQUENT_DX_PAIRS_SQL, ["token_a", "token_b"]),
     (cr.top_vocabulary, cr.TOP_VOCABULARY_SQL, ["list_name", "slot"]),
 ]
 
@@ -66,6 +68,7 @@ PREDICTION_CASES = [
     (pr.metric_intervals, pr.METRIC_INTERVALS_SQL, ["model_version", "class_label", "metric"]),
     (pr.classification_report, pr.CLASSIFICATION_REPORT_SQL, ["model_version", "metric", "class_label"]),
     (pr.prediction_monitoring, pr.PREDICTION_MONITORING_SQL, ["model_version", "month"]),
+    (pr.margin_reliability, pr.MARGIN_RELIABILITY_SQL, ["model_version", "band"]),
     (pr.score_delivery_audit, pr.SCORE_DELIVERY_AUDIT_SQL, ["model_version"]),
 ]
 
