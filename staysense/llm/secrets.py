@@ -29,6 +29,11 @@ LEAST_VALUE = 12
 
 WINDOW = 20
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
+SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Spans that are gathered together.
+PART = 64
+#: Bits of a character's count in a window, and counts in one integer.
+BITS, PACKED = 5, 10
 #: Character classes, tried in order, with the entropy in bits that a window must reach.
 #: Letters of one case reach 3.75 in three of four random strings of 32, and in few long plain words.
 CLASSES = (
@@ -46,47 +51,85 @@ ALLOWED = (
 )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _gathered(items: Column, carried: Column, step: Callable[[Column, Column], tuple[Column, Column]], rest: Callable[[Column], Column]) -> Column:
+    """The spans that a walk over ``items`` gives, and at its end the ``rest``.
+
+    ``step`` takes what is carried along and an item; it gives what is carried on, and an array of spans.
+    They are gathered in parts, so that no growing array is copied at every step.
+    """
+    none = F.array().cast(SPANS)
+
+    def one(state: Column, item: Column) -> Column:
+        carry, spans = step(state["carry"], item)
+        return F.struct(carry.alias("carry"), F.concat(state["spans"], spans).alias("spans"))
+
+    def part(state: Column, k: Column) -> Column:
+        walked = F.aggregate(F.slice(state["items"], k * PART + 1, PART), F.struct(state["carry"].alias("carry"), none.alias("spans")), one)
+        return _let(walked, lambda w: F.struct(state["items"].alias("items"), w["carry"].alias("carry"), F.concat(state["parts"], F.array(w["spans"])).alias("parts")))
+
+    def whole(items: Column) -> Column:
+        start = F.struct(items.alias("items"), carried.alias("carry"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+        parts = F.sequence(F.lit(0), F.floor(F.size(items) / PART).cast("int"))
+        return F.aggregate(parts, start, part, lambda state: F.concat(F.flatten(state["parts"]), rest(state["carry"])))
+
+    return _let(items, whole)
+
+
 def _spans(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column]) -> Column:
     """``(start, kind, end)`` of the leftmost matches that are ``valid``; ``kind`` is its place in ``KINDS``."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    start = lambda state, m: state["at"] + F.length(m["gap"])
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    none = F.array().cast(SPANS)
 
-    def step(state: Column, m: Column) -> Column:
-        end = start(state, m) + F.length(m["match"])
-        span = F.struct(start(state, m).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        found = F.when(valid(m["match"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+    def step(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + F.length(m["gap"])
+        end = start + F.length(m["match"])
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+        return end, F.when(valid(m["match"]), F.array(span)).otherwise(none)
 
-    steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # The text after the last match is paired with null and gives no span.
+    steps = F.filter(F.zip_with(F.split(text, pattern, -1), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match"))), lambda m: m["match"].isNotNull())
+    return F.when(text.rlike(pattern), _gathered(steps, F.lit(0), step, lambda at: none)).otherwise(none)
 
 
-def window_entropy(string: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of a window of ``string``; 0 if it is shorter than a window."""
-    characters = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c))
-    weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best")
-    )
+def window_entropy(string: Column, window: int = WINDOW, enough: Column | None = None) -> Column:
+    """The highest Shannon entropy, in bits, of a window of ``string``; 0 if it is shorter than a window.
 
-    def step(state: Column, at: Column) -> Column:
-        new = F.get(characters, at)
-        old = F.when(at >= window, F.get(characters, at - window)).otherwise(F.lit(0))
-        left = F.when(old > 0, F.get(state["counts"], old - 1)).otherwise(F.lit(0))
-        met = F.get(state["counts"], new - 1) - F.when(old == new, 1).otherwise(0)
-        total = state["sum"] - F.when(left > 0, F.get(weight, left) - F.get(weight, left - 1)).otherwise(0.0)
+    Each character is paired with the one that leaves the window as it enters. The window's counts are
+    packed into a few integers, so that a step changes two of them. With ``enough`` bits reached, the
+    rest of the string is passed over.
+    """
+    characters = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    entering = F.filter(characters, lambda c: c >= 0)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), entering), 1, F.size(entering))
+    steps = F.zip_with(entering, leaving, lambda new, old: F.struct(new.alias("new"), old.alias("old")))
+    weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
+    packs = F.array_repeat(F.lit(0).cast("long"), -(-len(ALPHABET) // PACKED))
+    # What a step needs is in its arguments; an expression over the string would be worked out at every step.
+    goal = (F.lit(float("inf")) if enough is None else enough).alias("enough")
+    start = F.struct(packs.alias("counts"), F.lit(0).alias("at"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"), goal)
+    place = lambda c: F.floor(c / PACKED).cast("int")
+    unit = lambda c: F.element_at(F.array(*[F.lit(1 << BITS * k) for k in range(PACKED)]).cast("array<long>"), c % PACKED + 1)
+    count = lambda counts, c: (F.floor(F.get(counts, place(c)) / unit(c)) % (1 << BITS)).cast("int")
+
+    def step(state: Column, c: Column) -> Column:
+        full = c["old"] >= 0
+        left = F.when(full, count(state["counts"], c["old"])).otherwise(0)
+        met = count(state["counts"], c["new"]) - F.when(c["old"] == c["new"], 1).otherwise(0)
+        total = state["sum"] - F.when(full, F.get(weight, left) - F.get(weight, left - 1)).otherwise(0.0)
         total = total + F.get(weight, met + 1) - F.get(weight, met)
-        counts = F.transform(
-            state["counts"],
-            lambda n, i: n + F.when(i == new - 1, 1).otherwise(0) - F.when(i == old - 1, 1).otherwise(0),
+        change = lambda n, i: n + F.when(i == place(c["new"]), unit(c["new"])).otherwise(0) - F.when(full & (i == place(c["old"])), unit(c["old"])).otherwise(0)
+        entropy = F.when(state["at"] >= window - 1, math.log2(window) - total / window).otherwise(0.0)
+        moved = F.struct(
+            F.transform(state["counts"], change).alias("counts"), (state["at"] + 1).alias("at"), total.alias("sum"), F.greatest(state["best"], entropy).alias("best"), state["enough"].alias("enough")
         )
-        entropy = F.when(at >= window - 1, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
+        return F.when(state["best"] >= state["enough"], state).otherwise(moved)
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, step, lambda state: state["best"])
+    return F.aggregate(steps, start, step, lambda state: state["best"])
 
 
 def looks_random(string: Column, allowed: Sequence[str] = ALLOWED) -> Column:
@@ -97,7 +140,25 @@ def looks_random(string: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     suppressed = F.lit(False)
     for pattern in allowed:
         suppressed = suppressed | string.rlike(pattern)
-    return ~suppressed & (window_entropy(string) >= least)
+    return ~suppressed & (window_entropy(string, enough=least) >= least)
+
+
+def _apart(random: Column, base: Column) -> Column:
+    """The spans of ``random`` that don't overlap any of ``base``, in one walk over all of them by start.
+
+    The last one met is held back until a span shows that nothing overlaps its end.
+    """
+    none = F.array().cast(SPANS)
+
+    def step(held: Column, span: Column) -> tuple[Column, Column]:
+        is_random, taken = span["kind"] == KINDS.index("entropy"), held["reach"] > span["start"]
+        last = F.when(is_random & taken, held["last"]).when(is_random, F.array(span)).otherwise(F.filter(held["last"], lambda s: s["end"] <= span["start"]))
+        reach = F.when(is_random, held["reach"]).otherwise(F.greatest(held["reach"], span["end"]))
+        return F.struct(reach.alias("reach"), last.alias("last")), F.when(is_random & ~taken, held["last"]).otherwise(none)
+
+    start = F.struct(F.lit(0).alias("reach"), none.alias("last"))
+    walked = _gathered(F.array_sort(F.concat(base, random)), start, step, lambda held: held["last"])
+    return F.when(F.size(random) > 0, walked).otherwise(random)
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -120,8 +181,7 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
         ).alias("base"),
         _spans(F.col("text"), CANDIDATE, "entropy", lambda m: looks_random(m, allowed)).alias("random"),
     )
-    known = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return found.select("doc_id", "base", F.filter("random", lambda s: ~known(s)).alias("added"))
+    return found.select("doc_id", "base", _apart(F.col("random"), F.col("base")).alias("added"))
 
 
 def written(spans: Column) -> Column:
