@@ -16,11 +16,13 @@ Spans count code points from 0 and exclude their end.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -115,7 +117,8 @@ def candidates(text: str) -> list[tuple]:
         return []
     base = base_spans(text)
     taken = sorted((s, e) for _, s, e in base)
-    free = [c for c in loose_spans(text) if not any(s < c[2] and c[1] < e for s, e in taken)]
+    starts, reach = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
+    free = [c for c in loose_spans(text) if reach[bisect_left(starts, c[2])] <= c[1]]
     return [(*c, *judge(text, *c)) for c in [*base, *free]]
 
 
@@ -170,20 +173,27 @@ def find_candidates(docs: DataFrame, keep: list[str]) -> DataFrame:
     return with_findings(docs, keep, StructType([StructField("found", ArrayType(FOUND))]), _find)
 
 
-def fit(found: DataFrame) -> SpanClassifier:
-    """Train the classifier on the candidates of a whole table (column ``found``)."""
+def fit(found: DataFrame) -> set[str]:
+    """Train the classifier on the candidates of a whole table (column ``found``), in one pass over it.
+
+    The result has the features of the candidates without a fixed pattern that it accepts.
+    """
     counts = found.select(F.explode("found").alias("c")).groupBy("c.votes", "c.features").count().orderBy("votes", "features").collect()
     if not counts:
-        return SpanClassifier({})
+        return set()
     n = np.array([r["count"] for r in counts], float)
-    return SpanClassifier.train([r.features for r in counts], reliabilities([r.votes for r in counts], n), n)
+    model = SpanClassifier.train([r.features for r in counts], reliabilities([r.votes for r in counts], n), n)
+    return {r.features for r in counts if KINDS.index(r.features.split("|")[0]) >= BASE and model.accepts(r.features)}
 
 
-def accepted(found: DataFrame, model: SpanClassifier) -> Column:
-    """The fixed-pattern spans of column ``found``, and the candidates that the classifier accepts."""
-    loose = found.select(F.explode("found").alias("c")).where(F.col("c.kind") >= BASE).select("c.features").distinct()
-    good = [r.features for r in loose.collect() if model.accepts(r.features)]
-    return F.filter("found", lambda c: (c["kind"] < BASE) | c["features"].isin(good))
+def masked(text: str, good: set[str]) -> str:
+    """``text`` with its personal data replaced by the kind in brackets. Of overlapping spans the first gives the name."""
+    parts, at = [], 0
+    for start, end, kind in sorted((c[1], c[2], c[0]) for c in candidates(text) if c[0] < BASE or c[4] in good):
+        if start >= at:
+            parts += [text[at:start], f"[{KINDS[kind].upper()}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
@@ -191,28 +201,21 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the first one names the replacement of all. Null and empty texts stay.
     """
-    found = find_candidates(docs, docs.columns)
-    model = fit(found)
-    spans = F.array_sort(F.transform(accepted(found, model), lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), c["kind"].alias("kind"))))
-    names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    text = F.col("doc.text")
+    good = fit(find_candidates(docs, ["doc_id"]))
 
-    def replace(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        added = F.when(s["start"] >= state["at"], F.concat(state["text"], between, F.get(names, s["kind"]))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), added.alias("text"))
+    def mask(texts: list[bytes | None]) -> list[pa.Array]:
+        return [pa.array([t and masked(t.decode(errors="replace"), good) for t in texts], pa.string())]
 
-    done = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace, done)
-    rows = found.select("doc", spans.alias("spans"))
-    return rows.select(F.col("doc").withField("text", F.when(F.size("spans") > 0, masked).otherwise(text)).alias("doc")).select("doc.*")
+    done = with_findings(docs, docs.columns, StructType([StructField("masked", StringType())]), mask)
+    return done.select(F.col("doc").withField("text", F.coalesce("masked", "doc.text")).alias("doc")).select("doc.*")
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of personal data in every document, with a digest of the fixed patterns' spans."""
     found = find_candidates(corpus_table(spark, tables_dir, "documents"), ["doc_id"])
     found = stored(found.select("doc.doc_id", "found"), "personal_data")
-    spans = found.select("doc_id", accepted(found, fit(found)).alias("spans"))
+    accepted = F.filter("found", lambda c: (c["kind"] < BASE) | c["features"].isin(fit(found)))
+    spans = found.select("doc_id", accepted.alias("spans"))
     names = F.array(*[F.lit(k) for k in KINDS])
     written = lambda s: F.array_join(F.transform(s, lambda c: F.concat_ws(":", F.get(names, c["kind"]), c["start"], c["end"])), ",")
     of = lambda k: F.size(F.filter("spans", lambda c: c["kind"] == k)).cast("long")

@@ -183,11 +183,13 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their near-duplicate group.
+    """One document, with all its columns, of each near-duplicate group: the one with the smallest id.
 
-    Rows without an id are kept. Equal rows that lead a group are all kept.
+    Of repeated rows one stays. Documents without an id come last, so that a group of such keeps one too.
     """
-    leaders = near_duplicate_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("leader")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"))
-    led = rows.join(leaders, F.col("doc.doc_id") == F.col("leader"), "left")
-    return led.where(F.col("leader").isNotNull() | F.col("doc.doc_id").isNull()).select("doc.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "simhash")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    leaders = groups.join(ids, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(leaders, "row", "left_semi").select("doc.*")

@@ -71,7 +71,10 @@ class ToxicityModel:
         return np.array([sum(map(known.__getitem__, w)) / len(w) if w else 0.0 for w in words])
 
     def scores(self, texts: list[bytes | None], known: WordScores) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.means(texts, known) + self.intercept, -30, 30)))
+        """The probability that each text is toxic; 0 for texts without words."""
+        means = self.means(texts, known)
+        silent = [mean == 0 and not words_of(text) for mean, text in zip(means, texts)]
+        return np.where(silent, 0.0, 1 / (1 + np.exp(-np.clip(means + self.intercept, -30, 30))))
 
 
 Bag = tuple[np.ndarray, np.ndarray]
@@ -188,7 +191,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_C
 def score_documents(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """A struct ``doc`` of the ``keep`` columns, with the ``score`` of each text.
 
-    Null and empty texts have no words; they get the score of the intercept alone.
+    Null texts, empty texts and others without words score 0.
     """
     known = WordScores(model.weights)
 
