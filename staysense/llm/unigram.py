@@ -2,8 +2,8 @@
 
 The pieces of a SentencePiece model file stand in a double-array trie; a Viterbi pass over each
 word finds the split with the highest sum of log scores. Words new to a task go through the trie
-together, as columns of one array. What no piece covers is written as byte
-pieces. White space is part of the pieces (a marker at their start), so decoding gives back the
+together, as columns of one array; in a long word, the pieces at all its bytes are looked up
+together. What no piece covers is written as byte pieces. White space is part of the pieces (a marker at their start), so decoding gives back the
 exact text. Files of merge-based models list ranks instead of log scores; a rank then counts as
 Zipf's law has it, the log of one over the rank.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,12 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words whose pieces a task remembers.
 REMEMBERED_WORDS = 400_000
-#: Bytes of words that go through the trie together; a longer word goes alone.
+#: Bytes of words that go through the trie together.
 JOINT_BYTES = 1 << 17
+#: Longer words, such as texts without spaces, are split on their own and not remembered.
+LONG_WORD = 256
+#: Bytes of a long word whose pieces are looked up at once.
+WINDOW_BYTES = 1 << 16
 
 
 class DoubleArrayTrie:
@@ -138,18 +144,56 @@ class UnigramTokenizer(dict):
         ends = (4 * np.cumsum(on_path.sum(axis=1))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
+    def _pieces_from(self, text: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int, int, float]]:
+        """``(start, end, id, score)`` of all pieces of ``text`` that start from ``low`` to ``high``, in order."""
+        trie, start, length = self.trie, np.arange(low, high), 0
+        slot = np.zeros(len(start), np.int32)
+        found = [(start, start + 1, self.byte_ids[text[start]], np.full(len(start), self.byte_score))]
+        while len(start):
+            child = trie.base[slot] + text[start + length]
+            on, length = trie.check[child] == slot, length + 1
+            start, slot = start[on], child[on]
+            piece = trie.value[slot]
+            real = piece >= 0
+            found.append((start[real], start[real] + length, piece[real], self.scores[piece[real]]))
+            inside = start + length < len(text)
+            start, slot = start[inside], slot[inside]
+        columns = [np.concatenate(c) for c in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        return zip(*(c[order].tolist() for c in columns))
+
+    def split_long(self, word: bytes) -> bytes:
+        """The same as ``split`` for one word, in a time that grows with its length alone."""
+        text, size = np.frombuffer(word, np.uint8).astype(np.int32), len(word)
+        best, origin, piece = array("d", [-np.inf]) * (size + 1), array("q", [0]) * (size + 1), array("i", [0]) * (size + 1)
+        best[0] = 0
+        for low in range(0, size, WINDOW_BYTES):
+            for start, end, found, score in self._pieces_from(text, low, min(size, low + WINDOW_BYTES)):
+                reach = best[start] + score
+                if reach > best[end]:
+                    best[end], origin[end], piece[end] = reach, start, found
+        ids, at = array("i"), size
+        while at:
+            ids.append(piece[at])
+            at = origin[at]
+        return ids[::-1].tobytes()
+
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """Ids of UTF-8 texts, each with one space put in front; a null or empty text has none."""
         units = [self.units.findall(b" " + t) if t else [] for t in texts]
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         new = sorted(set().union(*units) - self.keys(), key=len)
+        long = {}
+        while new and len(new[-1]) > LONG_WORD:
+            word = new.pop()
+            long[word] = self.split_long(word)
         while new:
             room = max(1, JOINT_BYTES // len(new[-1]))
             joint = new[-room:]
             del new[-room:]
             self.update(zip(joint, self.split(joint)))
-        return [np.frombuffer(b"".join(map(self.__getitem__, u)), np.int32) for u in units]
+        return [np.frombuffer(b"".join([long[w] if len(w) > LONG_WORD else self[w] for w in u]), np.int32) for u in units]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))[1:]
