@@ -1,13 +1,14 @@
 """Sharding by a k-d tree: shards of near equal bytes whose documents resemble each other.
 
-Every document is a point with three coordinates: its language, its size and a hash of its text.
+Every document is a point whose coordinates are its metadata: its language, its source and its size.
 Starting from one node with all documents, each node is split along its widest coordinate at the
 weighted median, so that both halves hold their part of the bytes, until the leaves reach the
 target size. A median is found by narrowing an interval: the bytes of each slice of the interval
 are summed in parallel, and only the slice with the median is looked at again. The driver sees
 one row for each node.
 
-Copies of a text are neighbours along every coordinate. A cut never parts a group of copies
+Copies of a text are one point, at the first of their languages and sources, and documents with the
+same coordinate are in the order of a hash of their texts. So a cut never parts a group of copies
 unless the group alone is too large for the tolerance.
 """
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from staysense.llm.tables import corpus_table, small_table, stored
 
-DIMENSIONS = 3
+#: Columns that are coordinates, beside the size; a table may lack them.
+METADATA = ("lang", "source")
 SHARDS = 16
 #: Slices of an interval that are summed in one pass.
 SLICES = 256
@@ -38,15 +40,19 @@ def points(docs: DataFrame) -> DataFrame:
     A null text has no bytes and still counts one, as every document does.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    metadata = [name for name in METADATA if name in docs.columns]
     base = docs.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.coalesce(F.col("lang"), F.lit("")).alias("lang"),
+        *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in metadata],
     )
-    unit = lambda hashed: F.pmod(hashed, F.lit(1 << PLACE_BITS))
+    base, same_text = stored(base, "shards"), ["text_crc32", "size"]
+    if metadata:
+        firsts = base.groupBy(same_text).agg(*[F.min(name).alias(name) for name in metadata])
+        base = base.drop(*metadata).join(firsts, same_text)
     size_place = F.least(F.log2("size") / 40, F.lit(0.999999)) * (1 << PLACE_BITS)
-    places = [unit(F.xxhash64("lang")), size_place.cast("long"), unit(F.xxhash64("text_crc32"))]
+    places = [*[F.pmod(F.xxhash64(name), F.lit(1 << PLACE_BITS)) for name in metadata], size_place.cast("long")]
     tail = F.shiftleft(F.pmod("text_crc32", F.lit(1 << TEXT_BITS)), ROW_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << ROW_BITS))
     keys = F.array(*[F.shiftleft(p, TEXT_BITS + ROW_BITS) + tail for p in places])
     return base.select("doc_id", "size", "text_crc32", keys.alias("keys"))
@@ -110,14 +116,15 @@ def kd_shards(docs: DataFrame, target_bytes: int | None = None, shards: int | No
     total = rows.agg(F.sum("size")).first()[0] or 0
     leaves = shards or max(1, math.ceil(total / target_bytes))
     open_nodes = {0: leaves} if total else {}
+    dimensions = range(1 + sum(name in docs.columns for name in METADATA))
     while any(n > 1 for n in open_nodes.values()):
-        spread = [F.max(F.get("keys", F.lit(d))) - F.min(F.get("keys", F.lit(d))) for d in range(DIMENSIONS)]
-        ends = [f(F.get("keys", F.lit(d))) for d in range(DIMENSIONS) for f in (F.min, F.max)]
+        spread = [F.max(F.get("keys", F.lit(d))) - F.min(F.get("keys", F.lit(d))) for d in dimensions]
+        ends = [f(F.get("keys", F.lit(d))) for d in dimensions for f in (F.min, F.max)]
         found = rows.groupBy("node").agg(F.sum("size"), F.array(*spread), F.array(*ends)).collect()
         nodes = []
         for node, size, widths, edges in found:
             if open_nodes.get(node, 1) > 1:
-                axis, n = max(range(DIMENSIONS), key=lambda d: widths[d]), open_nodes[node]
+                axis, n = max(dimensions, key=lambda d: widths[d]), open_nodes[node]
                 nodes.append((node, n, axis, edges[2 * axis], edges[2 * axis + 1], 0.0, size * (n // 2) / n))
         if not nodes:
             break
