@@ -1,7 +1,7 @@
 """Finding benchmark passages in training documents by their word windows.
 
 The windows of the benchmark (ten consecutive normalised words; a shorter item is one window)
-form a hash set that is sent to the tasks. Documents are scanned where they are stored, with
+form a hash set, held in sorted arrays, that is sent to the tasks. Documents are scanned where they are stored, with
 no shuffle: windows made only of benchmark words are looked up by hash, and a hit is verified
 against the window's own words. The hash set has a size bound; a benchmark beyond it is split
 into parts that each scan the documents in turn.
@@ -10,7 +10,8 @@ into parts that each scan the documents in turn.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from staysense.llm.tables import corpus_table, stored, with_findings, without_by
 from staysense.llm.words import WORD_BYTES, words_of
 
 WINDOW_WORDS = 10
-#: Benchmark text, in bytes, whose windows are sent to the tasks at once.
-INDEX_BYTES = 16 << 20
+#: Benchmark text, in bytes, whose windows are sent to the tasks at once. Its index takes up to 250 MB while it is built.
+INDEX_BYTES = 8 << 20
 
 FINDINGS = StructType(
     [
@@ -43,44 +44,79 @@ class Vocabulary(dict):
         return 0
 
 
+def hashed(ids: np.ndarray, starts: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` word numbers from each of ``starts``."""
+    total = np.full(len(starts), seed, np.uint64)
+    for k in range(length):
+        total = (total ^ ids[starts + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    return total
+
+
+def same_words(a: np.ndarray, at: np.ndarray, b: np.ndarray, bt: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` word numbers of ``a`` from ``at`` are those of ``b`` from ``bt``."""
+    return np.logical_and.reduce([a[at + k] == b[bt + k] for k in range(length)])
+
+
+class Windows:
+    """The distinct windows of one length, as flat arrays.
+
+    ``hashes`` is sorted; ``places`` says where the words of each window stand in the benchmark. The
+    items that hold window ``i`` are ``owners[bounds[i]:bounds[i + 1]]``.
+    """
+
+    def __init__(self, ids: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int):
+        self.length = length
+        for self.seed in count():
+            hashes = hashed(ids, starts, length, self.seed)
+            order = np.lexsort((owners, hashes))
+            hashes, places, by_window = hashes[order], starts[order], owners[order]
+            repeated = np.flatnonzero(hashes[1:] == hashes[:-1])
+            if same_words(ids, places[repeated], ids, places[repeated + 1], length).all():
+                break  # different windows have different hashes
+        new = np.r_[True, hashes[1:] != hashes[:-1]]
+        entry = new | np.r_[True, by_window[1:] != by_window[:-1]]
+        self.hashes, self.places, self.owners = hashes[new], places[new], by_window[entry]
+        self.bounds = np.r_[np.flatnonzero(new[entry]), len(self.owners)].astype(np.int32)
+
+
 class WindowIndex:
-    """The set of benchmark windows, each with the items that hold it."""
+    """The set of benchmark windows, each with the items that hold it, in about 20 bytes a window."""
 
-    def __init__(self, items: list[tuple[str | None, bytes | None]], size: int = WINDOW_WORDS):
+    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], size: int = WINDOW_WORDS):
         self.vocabulary = Vocabulary()
-        self.items: dict[bytes, set[str]] = {}
-        hashes: dict[int, set[int]] = {}
+        self.names: list[str | None] = []
+        texts, ends = [], [0]
         for name, text in items:
             words = words_of(text)
-            if not words:
-                continue
-            ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32)
-            length = min(size, len(ids))
-            windows = np.lib.stride_tricks.sliding_window_view(ids, length)
-            hashes.setdefault(length, set()).update(self._hash(windows).tolist())
-            for window in windows:
-                self.items.setdefault(window.tobytes(), set()).update([name] if name is not None else [])
-        self.hashes = {n: np.array(sorted(x), np.uint64) for n, x in hashes.items()}
-
-    @staticmethod
-    def _hash(windows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(windows), np.uint64)
-        for column in windows.T:
-            total = (total ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(29)
-        return total
-
-    def scan(self, ids: np.ndarray) -> list[tuple[int, int, set[str]]]:
-        """``(start, end, items)`` of each window found in word numbers ``ids``."""
+            if words:
+                texts.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32))
+                ends.append(ends[-1] + len(words))
+                self.names.append(name)
+        self.ids = np.concatenate([*texts, np.zeros(0, np.int32)])
+        first, counts = np.array(ends[:-1], np.int32), np.diff(ends)
+        lengths = np.minimum(counts, size)
+        self.windows = []
+        for length in np.unique(lengths).tolist():
+            items_here = np.flatnonzero(lengths == length).astype(np.int32)
+            n = counts[items_here] - length + 1
+            owners = np.repeat(items_here, n)
+            within = np.arange(len(owners), dtype=np.int32) - np.repeat(np.cumsum(n) - n, n).astype(np.int32)
+            self.windows.append(Windows(self.ids, first[owners] + within, owners, length))
+
+    def scan(self, ids: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """``(start, end, items)`` of each window found in word numbers ``ids``, with items as places in ``names``."""
         found = []
         known = np.r_[0, np.cumsum(ids > 0)]
-        for length, hashes in self.hashes.items():
-            starts = np.flatnonzero(known[length:] - known[:-length] == length)
-            windows = ids[starts[:, None] + np.arange(length)]
-            for at in np.flatnonzero(np.isin(self._hash(windows), hashes)):
-                items = self.items.get(windows[at].tobytes())
-                if items is not None:
-                    found.append((int(starts[at]), int(starts[at]) + length, items))
+        for w in self.windows:
+            starts = np.flatnonzero(known[w.length :] - known[: -w.length] == w.length)
+            hashes = hashed(ids, starts, w.length, w.seed)
+            at = np.minimum(np.searchsorted(w.hashes, hashes), len(w.hashes) - 1)
+            hit = np.flatnonzero(w.hashes[at] == hashes)
+            starts, at = starts[hit], at[hit]
+            true = same_words(ids, starts, self.ids, w.places[at], w.length)
+            for start, window in zip(starts[true].tolist(), at[true].tolist()):
+                found.append((start, start + w.length, w.owners[w.bounds[window] : w.bounds[window + 1]]))
         return found
 
 
@@ -92,16 +128,17 @@ def _find(index: WindowIndex):
         separated = chain.from_iterable(chain(w, (b"",)) for w in words)
         ids = np.fromiter(map(index.vocabulary.__getitem__, separated), np.int32, int(counts.sum()) + len(words))
         hits: list[list[int]] = [[] for _ in texts]
-        items: list[set[str]] = [set() for _ in texts]
-        for start, end, names in sorted(index.scan(ids), key=lambda x: x[:2]):
+        owners: list[list[np.ndarray]] = [[] for _ in texts]
+        for start, end, items in sorted(index.scan(ids), key=lambda x: x[:2]):
             doc = int(np.searchsorted(first, start, "right")) - 1
             start, end = start - int(first[doc]), end - int(first[doc])
             if hits[doc] and start <= hits[doc][-1]:
                 hits[doc][-1] = max(hits[doc][-1], end)
             else:
                 hits[doc] += [start, end]
-            items[doc] |= names
-        strings = pa.array([sorted(x) for x in items], pa.list_(pa.string()))
+            owners[doc].append(items)
+        names = [{index.names[i] for i in np.unique(np.concatenate(x))} - {None} if x else () for x in owners]
+        strings = pa.array([sorted(x) for x in names], pa.list_(pa.string()))
         cuts = pa.array([byte_spans(t, h) for t, h in zip(texts, hits)], SPANS)
         return [pa.array(counts), pa.array(hits, pa.list_(pa.int32())), strings, cuts]
 
@@ -143,8 +180,7 @@ def scan_documents(
     part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
     result = None
     for n in range(parts):
-        items = [tuple(r) for r in entries.where(part == n).toLocalIterator()]
-        index = WindowIndex([(name, text and bytes(text)) for name, text in items], window_words)
+        index = WindowIndex(((r["item"], r["text"] and bytes(r["text"])) for r in entries.where(part == n).toLocalIterator()), window_words)
         if result is None:
             columns = keep if parts == 1 else list(dict.fromkeys([*docs.columns]))
             result = with_findings(docs, columns, FINDINGS, _find(index))
