@@ -2,8 +2,8 @@
 
 Mail addresses, network addresses, payment cards and international phone numbers are found by fixed
 patterns and always reported. Looser candidates (numbers that may be phones or identity numbers,
-account numbers, disguised mail addresses) are judged by labelers that may vote for, against, or
-not at all: strict patterns, gazetteers of codes and domains, and cue words in the context.
+account numbers, disguised mail addresses, names of persons, street addresses) are judged by labelers that may vote for, against, or
+not at all: strict patterns, gazetteers of codes, domains, first names and kinds of streets, and cue words in the context.
 
 Expectation-maximisation over the counts of all vote combinations estimates how reliable each
 labeler is, and with it the probability that each kind of candidate is personal data. These
@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from staysense.llm.tables import corpus_table, stored, with_findings
 
-KINDS = ("email", "ip", "card", "phone", "number", "account", "mail")
+KINDS = ("email", "ip", "card", "phone", "number", "account", "mail", "person", "address")
 BASE = 4
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,14 +40,31 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![\w.+-])\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![\w-]|\.[0-9])")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 MAIL = re.compile(r"(?i)[a-z0-9._-]+ ?[(\[]at[)\]] ?[a-z0-9-]+(?: ?(?:[(\[]dot[)\]]|\.) ?[a-z0-9-]+)+")
+NAME = r"[^\W\d_a-z][^\W\d_A-Z]{1,20}"
+PERSON = re.compile(rf"(?:(?:Mr|Mrs|Ms|Miss|Dr|Prof)\.? {NAME}(?: [A-Z]\.)?(?: {NAME}){{0,2}}|{NAME}(?: [A-Z]\.)?(?: {NAME}){{1,2}})\b")
+ADDRESS = re.compile(r"[0-9](?<![\w.,-][0-9])[0-9]{0,4}[A-Za-z]?(?: [A-Z][a-z]{1,20}){1,4}\b\.?(?:, (?:Apt|Unit|Suite) [0-9]{1,4}\b)?")
 
 STRICT_NUMBER = re.compile(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 DATE = re.compile(r"(?:19|20)[0-9]{2}[ .-][0-9]{2}[ .-][0-9]{2}|[0-9]{2}[ .-][0-9]{2}[ .-](?:19|20)[0-9]{2}")
-#: Gazetteers: codes of countries that use account numbers of this form, and common mail domains.
+FIRST_OR_TITLE = re.compile(r"[A-Z](?<!\w[A-Z])[a-z]{1,11}\b(?=\.? [^\W\d_a-z])")
+TITLE = re.compile(r"(?:Mr|Mrs|Ms|Miss|Dr|Prof)\b")
+#: Gazetteers: codes of countries that use account numbers of this form, common mail domains, kinds of streets,
+#: common first names of several countries, and capitalised words that follow each other without being names.
 ACCOUNT_COUNTRIES = frozenset("AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE SK".split())
 MAIL_NAMES = ("mail", "outlook", "hotmail", "yahoo", "proton", "icloud", "gmx", "example")
+STREETS = frozenset("Street St Road Rd Avenue Ave Lane Ln Drive Dr Boulevard Blvd Court Ct Square Terrace Way Close Crescent Highway".split())
+FIRST_NAMES = frozenset(
+    """Aisha Alexander Ali Alice Amanda Amy Ana Andrea Andrew Angela Anna Anne Anthony Antonio Barbara Benjamin Brian Carlos Carol
+    Catherine Charles Christine Christopher Claudia Daniel David Deborah Diana Donald Dorothy Edward Elena Elizabeth Emily Emma
+    Eric Fatima Francesco Frank Gary George Giulia Hannah Hans Hassan Helen Ibrahim Ines Ingrid Ivan Jacob James Jane Jason Javier
+    Jean Jennifer Jessica Joan John Jonathan Jorge Jose Joseph Joshua Juan Julia Karen Katarzyna Kenji Kenneth Kevin Klaus Laura
+    Lars Linda Lisa Lucas Luis Maria Marie Mary Matthew Mehmet Melissa Michael Michelle Miguel Mohammed Nancy Nicholas Nicole
+    Olga Oliver Omar Pamela Patricia Patrick Paul Pedro Peter Pierre Priya Rachel Raj Rebecca Richard Robert Ronald Ruth Ryan
+    Samuel Sandra Sarah Scott Sofia Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Ursula Victoria William Yuki""".split()
+)
+NO_NAMES = frozenset("The This That These And For From With New North South East West United Street Road Avenue University Company".split())
 TOLL_CODES = frozenset(("800", "888", "877", "866", "900"))
-FOR_CUES = re.compile(r"(?i)\b(?:call|phone|tel|telephone|mobile|cell|fax|contact|ssn|social security|iban|account|mail|e-mail|reach)\b")
+FOR_CUES = re.compile(r"(?i)\b(?:call|phone|tel|telephone|mobile|cell|fax|contact|dear|name|patient|signed|born|lives|address|ssn|social security|iban|account|mail|e-mail|reach)\b")
 AGAINST_CUES = re.compile(r"(?i)\b(?:isbn|issn|version|order|invoice|page|pages|figure|table|serial|part|model|patent|lines?)\b")
 CONTEXT = 32
 
@@ -86,17 +103,32 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def names(text: str) -> list[tuple[int, int, int]]:
+    """Runs of capitalised words from a title or a known first name on."""
+    spans, after = [], 0
+    for m in FIRST_OR_TITLE.finditer(text):
+        whole = PERSON.match(text, m.start()) if m.start() >= after and (m[0] in FIRST_NAMES or TITLE.fullmatch(m[0])) else None
+        if whole:
+            spans.append((7, *whole.span()))
+            after = whole.end()
+    return spans
+
+
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     found = [(4, *m.span()) for m in NUMBER.finditer(text) if 7 <= sum(c.isdigit() for c in m[0]) <= 12]
     found += [(5, *m.span()) for m in ACCOUNT.finditer(text)]
-    return found + [(6, *m.span()) for m in MAIL.finditer(text)] if "at)" in text.lower() or "at]" in text.lower() else found
+    if "at)" in text.lower() or "at]" in text.lower():
+        found += [(6, *m.span()) for m in MAIL.finditer(text)]
+    streets = [m.span() for m in ADDRESS.finditer(text) if STREETS & set(re.findall("[A-Za-z]+", m[0])[1:])]
+    return found + [(8, *span) for span in streets]
 
 
 def judge(text: str, kind: int, start: int, end: int) -> tuple[str, str]:
     """The votes of the labelers (``+``, ``-`` or ``0`` each) and the classifier's features."""
     span, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
     vote = lambda yes, no: "+" if yes else "-" if no else "0"
-    form = vote(kind < BASE or kind == 6 or bool(STRICT_NUMBER.fullmatch(span)), bool(DATE.fullmatch(span)) or span.isdigit() and kind == 4)
+    form = vote(kind < BASE or kind == 6 or bool(STRICT_NUMBER.fullmatch(span) or TITLE.match(span)) or kind == 8, bool(DATE.fullmatch(span)) or span.isdigit() and kind == 4)
+    words = re.findall(r"[^\W\d_]+", span) if kind >= 7 else []
     known = {
         0: (any(n in span.lower() for n in MAIL_NAMES), False),
         1: (False, span.startswith(("0.", "127.", "255."))),
@@ -104,21 +136,25 @@ def judge(text: str, kind: int, start: int, end: int) -> tuple[str, str]:
         4: (False, re.sub("[^0-9]", "", span)[:3] in TOLL_CODES),
         5: (span[:2] in ACCOUNT_COUNTRIES, span[:2] not in ACCOUNT_COUNTRIES),
         6: (any(n in span.lower() for n in MAIL_NAMES), False),
+        7: (NO_NAMES.isdisjoint(words) and not FIRST_NAMES.isdisjoint(words), not NO_NAMES.isdisjoint(words)),
+        8: (not STREETS.isdisjoint(words[-1:]), STREETS.isdisjoint(words)),
     }.get(kind, (True, False))
     context = vote(bool(FOR_CUES.search(before)), bool(AGAINST_CUES.search(before) or AGAINST_CUES.match(after.lstrip())))
-    shape = re.sub("[0-9]+", "9", re.sub("[A-Za-z]+", "a", span))[:8] if kind >= BASE else KINDS[kind]
+    if kind >= 7:
+        shape = vote(*known)
+    else:
+        shape = re.sub("[0-9]+", "9", re.sub("[A-Za-z]+", "a", span))[:8] if kind >= BASE else KINDS[kind]
     digits = sum(c.isdigit() for c in span)
     return form + vote(*known) + context, f"{KINDS[kind]}|shape {shape}|digits {min(digits, 20)}|cue {context}"
 
 
 def candidates(text: str) -> list[tuple]:
     """Spans by pattern, then the looser ones that touch none of them, each with votes and features."""
-    if not re.search("[0-9@]|[(\\[][aA][tT]", text):
-        return []
-    base = base_spans(text)
+    numbered = bool(re.search("[0-9@]|[(\\[][aA][tT]", text))
+    base = base_spans(text) if numbered else []
     taken = sorted((s, e) for _, s, e in base)
     starts, reach = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
-    free = [c for c in loose_spans(text) if reach[bisect_left(starts, c[2])] <= c[1]]
+    free = [c for c in (loose_spans(text) if numbered else []) + names(text) if reach[bisect_left(starts, c[2])] <= c[1]]
     return [(*c, *judge(text, *c)) for c in [*base, *free]]
 
 
