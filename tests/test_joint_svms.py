@@ -1,6 +1,7 @@
 """SVMs that are fitted together: fitted as they would be alone, in no more passes than the slowest needs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
@@ -33,6 +34,24 @@ def test_svms_fitted_together_share_their_passes(training, monkeypatch):
     assert all(np.all(np.diff(m.losses) <= 0) and len(m.losses) <= 6 for m in together)
 
 
+def test_rare_slots_are_not_stored_as_columns_of_zeros():
+    draw = np.random.default_rng(3)
+    x = np.zeros((300, 900))
+    x[:, :3] = draw.integers(1, 4, (300, 3))
+    x[np.arange(300).repeat(4), draw.integers(3, 900, 1200)] = 2
+    slots = pa.array([np.flatnonzero(r).astype(np.int32) for r in x])
+    columns = [pa.array(np.zeros(300, np.int32)), pa.array(np.ones(300)), slots, pa.array([r[r != 0] for r in x])]
+    stored, = svm._pack([pa.RecordBatch.from_arrays(columns, ["fold", "label", "slots", "values"])])
+    block = svm._Block([column[0].as_py() for column in stored.columns])
+    assert block.x.shape == (300, 3)
+    weights, shares = draw.random((900, 5)).astype(np.float32), draw.random((300, 5)).astype(np.float32)
+    assert block.times(weights) == pytest.approx(x @ weights, rel=1e-4)
+    for power in (1, 2):
+        total = np.zeros((900, 5))
+        block.add_to_slots(total, shares, power)
+        assert total == pytest.approx((x**power).T @ shares, rel=1e-4)
+
+
 def test_objective_is_no_worse_than_that_of_spark(training):
     candidate = model.Candidate(0.1, True, 20)
     own = model.fit_one_vs_rest(training, model.LabelIndex((1.0,)), candidate)[0]
