@@ -3,10 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from staysense.operators import model, svm
-from staysense.sources import snapshots
+from staysense.operators import features, linear, model, svm, versions
+from staysense.schema import EXTRACT_COLUMNS
+from staysense.sources import snapshots, tables
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +42,9 @@ def test_rare_slots_are_not_stored_as_columns_of_zeros():
     x = np.zeros((300, 900))
     x[:, :3] = draw.integers(1, 4, (300, 3))
     x[np.arange(300).repeat(4), draw.integers(3, 900, 1200)] = 2
-    slots = pa.array([np.flatnonzero(r).astype(np.int32) for r in x])
-    columns = [pa.array(np.zeros(300, np.int32)), pa.array(np.ones(300)), slots, pa.array([r[r != 0] for r in x])]
-    stored, = svm._pack([pa.RecordBatch.from_arrays(columns, ["fold", "label", "slots", "values"])])
+    row, slot = x.nonzero()
+    columns = [pa.array(np.zeros(300, np.int32)), pa.array(np.ones(300)), linear.sparse(300, 900, row, slot, x[row, slot])]
+    stored, = svm._pack([pa.RecordBatch.from_arrays(columns, ["fold", "label", "features"])])
     block = svm._Block([column[0].as_py() for column in stored.columns])
     assert block.x.shape == (300, 3)
     weights, shares = draw.random((900, 5)).astype(np.float32), draw.random((300, 5)).astype(np.float32)
@@ -70,3 +73,14 @@ def test_latest_run_is_found_without_a_shuffle_of_the_table(spark, scratch):
         assert current.count() == 49
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_stays_are_encoded_in_batches_as_by_the_fitted_pipeline(spark, sf_small):
+    cohort = versions.cohort(tables.stay_records(spark, sf_small), EXTRACT_COLUMNS)
+    inputs, pipeline, layout, _ = features.fit_cohort_features(cohort, vocab_size=40)
+    both = pipeline.transform(inputs).withColumn("batch", features.vectors(layout)).select("features", "batch")
+    assert both.count() > 100 and all(r.features.size == r.batch.size and r.features == r.batch for r in both.collect())
+    plan = both.select("batch")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("UDF(") == 0
+    with pytest.raises(PythonException, match="readmission has a category"):
+        inputs.withColumn("readmission_cat", F.lit(7.0)).select(features.vectors(layout)).collect()
