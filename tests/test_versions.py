@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from staysense.functions import codes
 from staysense.operators import versions
 
 # Made-up stays: one sent three times, one sent twice alike, and one without a list.
@@ -23,3 +24,10 @@ def test_rows_with_lists_are_ranked_and_not_aggregated_by_sorting(spark):
     numbers = versions.current_versions(stays, ["id", "stay_days"])
     assert sorted(map(tuple, numbers.collect())) == [(1, 7), (2, 8), (3, None)]
     assert "HashAggregate" in _plan(numbers) and "Window" not in _plan(numbers)
+
+
+def test_tokens_are_taken_in_compiled_code(spark):
+    """Spark interprets functions with a lambda, and everything that they are applied to."""
+    tokens = spark.createDataFrame([(" A,,b\t",), (",",), ("",), (None,)], "s string").select(codes.tokenize("s").alias("t"))
+    assert [r.t for r in tokens.collect()] == [["a", "b"], [], ["0"], ["0"]]
+    assert "lambda" not in _plan(tokens)
