@@ -10,10 +10,9 @@ the rows arrive in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staysense.operators import scoring
+from staysense.operators import scoring, versions
 from staysense.schema import KEY, STAY_RECORDS_SCHEMA, VERSION
 from staysense.streaming.common import file_stream, to_file_sink
 
@@ -33,9 +32,5 @@ def start_stay_scoring(
 
 def current_scores(spark: SparkSession, sink_dir: str) -> DataFrame:
     """One row per (stay, model version): the score of its latest extracted version."""
-    log = spark.read.parquet(sink_dir)
-    picked = log.groupBy(KEY, "model_version").agg(
-        F.max_by(F.struct("margins", "predicted_class"), F.col(VERSION)).alias("s")
-    )
-    return picked.select(KEY, "model_version", "s.margins", "s.predicted_class")
-
+    latest = versions.latest_per_key(spark.read.parquet(sink_dir), [KEY, "model_version"], VERSION)
+    return latest.select(KEY, "model_version", "margins", "predicted_class")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from staysense.functions import codes
 from staysense.operators import versions
+from staysense.streaming import score_stream
 
 # Made-up stays: one sent three times, one sent twice alike, and one without a list.
 ROWS = [
@@ -31,3 +32,12 @@ def test_tokens_are_taken_in_compiled_code(spark):
     tokens = spark.createDataFrame([(" A,,b\t",), (",",), ("",), (None,)], "s string").select(codes.tokenize("s").alias("t"))
     assert [r.t for r in tokens.collect()] == [["a", "b"], [], ["0"], ["0"]]
     assert "lambda" not in _plan(tokens)
+
+
+def test_current_scores_are_not_aggregated_by_sorting(spark, scratch):
+    rows = [(1, "m", datetime(2025, 1, 1), [0.5, 1.0], 2), (1, "m", datetime(2025, 2, 1), [1.0, 0.5], 1), (1, "n", datetime(2025, 1, 1), None, None)]
+    schema = "id long, model_version string, extracted_at timestamp, margins array<double>, predicted_class int"
+    spark.createDataFrame(rows, schema).write.parquet(scratch + "/sink")
+    current = score_stream.current_scores(spark, scratch + "/sink")
+    assert "SortAggregate" not in _plan(current)
+    assert sorted(map(tuple, current.collect())) == [(1, "m", [1.0, 0.5], 1), (1, "n", None, None)]
