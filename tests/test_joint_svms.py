@@ -1,5 +1,7 @@
 """SVMs that are fitted together: fitted as they would be alone, in no more passes than the slowest needs."""
 
+import timeit
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -55,6 +57,16 @@ def test_rare_slots_are_not_stored_as_columns_of_zeros():
         assert total == pytest.approx((x**power).T @ shares, rel=1e-4)
 
 
+def test_a_row_with_many_rare_slots_does_not_slow_down_few_svms():
+    slot = np.arange(20_000)
+    columns = [pa.array(np.zeros(2, np.int32)), pa.array(np.ones(2)), linear.sparse(2, 20_000, np.zeros(20_000, int), slot, np.ones(20_000))]
+    stored, = svm._pack([pa.RecordBatch.from_arrays(columns, ["fold", "label", "features"])])
+    block = svm._Block([column[0].as_py() for column in stored.columns])
+    weights = np.ones((20_000, 4), np.float32)
+    assert block.times(weights).tolist() == [[20_000] * 4, [0] * 4]
+    assert min(timeit.repeat(lambda: block.times(weights), number=1, repeat=5)) < 0.01
+
+
 def test_objective_is_no_worse_than_that_of_spark(training):
     candidate = model.Candidate(0.1, True, 20)
     own = model.fit_one_vs_rest(training, model.LabelIndex((1.0,)), candidate)[0]
