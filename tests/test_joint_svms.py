@@ -57,6 +57,13 @@ def test_rare_slots_are_not_stored_as_columns_of_zeros():
         assert total == pytest.approx((x**power).T @ shares, rel=1e-4)
 
 
+def test_each_run_of_rare_values_has_the_first_keys_of_the_first_run():
+    keys = np.array([4, 7, 2, 7, 2, 7, 9])
+    order, ends = svm._turns(keys)
+    assert [run.tolist() for run in np.split(keys[order], ends[:-1])] == [[7, 2, 4, 9], [7, 2], [7]]
+    assert sorted(order.tolist()) == list(range(7))
+
+
 def test_a_row_with_many_rare_slots_does_not_slow_down_few_svms():
     slot = np.arange(20_000)
     columns = [pa.array(np.zeros(2, np.int32)), pa.array(np.ones(2)), linear.sparse(2, 20_000, np.zeros(20_000, int), slot, np.ones(20_000))]
