@@ -5,6 +5,7 @@ import timeit
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_each_run_of_rare_values_has_the_first_keys_of_the_first_run():
     assert sorted(order.tolist()) == list(range(7))
 
 
+def test_few_partitions_are_summed_without_a_shuffle(training, monkeypatch):
+    depths = []
+    aggregate = RDD.treeAggregate
+    monkeypatch.setattr(RDD, "treeAggregate", lambda self, *given: depths.append(given[3:]) or aggregate(self, *given))
+    with svm.TrainingRows(training) as rows:
+        assert sum(rows.label_counts().values()) == 600
+    assert depths == [(1,)]
+
+
 def test_a_row_with_many_rare_slots_does_not_slow_down_few_svms():
     slot = np.arange(20_000)
     columns = [pa.array(np.zeros(2, np.int32)), pa.array(np.ones(2)), linear.sparse(2, 20_000, np.zeros(20_000, int), slot, np.ones(20_000))]
